@@ -50,7 +50,16 @@ def read_or_seed(spark: SparkSession, path: str, source: DataFrame) -> DataFrame
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with a header line; fields quoted only when they need it."""
     (df.write.mode("overwrite").option("header", "true").option("quoteAll", "false")
-     .option("escape", '"').option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def csv_field(c) -> "F.Column":
+    """One CSV field as written: quoted (inner quotes doubled) when it holds a comma,
+    a quote or a line break; NULL as an empty field."""
+    s = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(s.rlike('[,"\r\n]'), quoted).otherwise(s), F.lit(""))
 
 
 def append_lines(lines: DataFrame, path: str) -> None:
