@@ -72,7 +72,7 @@ def chisquare(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     c = value_counts(long, keys)
     k = c.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("k"),
+        F.count(F.lit(1)).alias("_kinds"),
         F.min(F.struct("value", "n_ref", "n_cur")).alias("_first"),
         F.first("tot_ref").alias("tot_ref"), F.first("tot_cur").alias("tot_cur"),
         F.sum(F.when(F.col("n_ref") > 0, (F.col("n_cur") - F.col("n_ref") / F.col("tot_ref") * F.col("tot_cur")) ** 2
@@ -83,12 +83,12 @@ def chisquare(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     pooled = (F.col("_first.n_ref") + F.col("_first.n_cur")) / (F.col("tot_ref") + F.col("tot_cur"))
     se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("tot_ref") + 1 / F.col("tot_cur")))
     z = F.when(se > 0, (p1 - p2) / se).otherwise(F.lit(0.0))
-    small = F.col("k") <= 2
+    small = F.col("_kinds") <= 2
     stat = F.when(small, z).otherwise(F.col("_chi"))
     t = k.withColumn("statistic", stat)
     p = (F.when(small, normal_two_sided(F.col("statistic")))
          .when(F.col("_unseen") > 0, F.lit(0.0))
-         .otherwise(chi2_sf(F.col("statistic"), (F.col("k") - 1).cast("double"))))
+         .otherwise(chi2_sf(F.col("statistic"), (F.col("_kinds") - 1).cast("double"))))
     t = t.withColumn("p_value", p)
     return t.select(*keys, "statistic", "p_value", (F.col("p_value") < P_THRESHOLD).alias("drifted"))
 
