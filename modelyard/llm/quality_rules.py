@@ -36,7 +36,7 @@ RULES = (
     Rule("few_words", f"n_words < {LEAST_WORDS}"),
     Rule("repeated_passages", f"100 * n_repeat_words > {MOST_REPEATED} * n_words"),
     Rule("many_symbols", "10 * n_symbols > 3 * n_words"),
-    Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
+    Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
     Rule("short_words", "word_chars < 2 * n_words"),
     Rule("long_words", "word_chars > 12 * n_words"),
 )

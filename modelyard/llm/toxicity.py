@@ -158,7 +158,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 def _features(text: str) -> set[str]:
     words = {w for w in WORD.findall(text.lower()) if len(w) >= 4}
-    return {w + "." for w in words} | {w[:n] for n in STEMS for w in words if len(w) > n}
+    return {w + "." for w in words} | {w[:n] for n in STEMS for w in words if len(w) >= n}
 
 
 def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
@@ -206,14 +206,17 @@ def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
 
 def _lexicon(found: dict[str, tuple[int, float]]) -> tuple[dict[str, float], dict[str, float]]:
     """Whole words and stems; of stems that occur in the same documents only the longest is kept."""
+    longer: dict[str, int] = {}
+    for feature, (documents, _) in found.items():
+        longer[feature[:-1]] = max(documents, longer.get(feature[:-1], 0))
     words, stems = {}, {}
     for feature in sorted(found, key=len):
         documents, weight = found[feature]
-        longer = (f for f in found if len(f) == len(feature) + 1 and f.startswith(feature.rstrip(".")) and f != feature)
+        if any(feature[:n] in stems for n in STEMS):
+            continue
         if feature.endswith("."):
-            if not any(feature[:n] in stems for n in STEMS):
-                words[feature[:-1]] = weight
-        elif not any(found[f][0] >= 0.9 * documents for f in longer) and not any(feature[:n] in stems for n in STEMS):
+            words[feature[:-1]] = weight
+        elif longer.get(feature, 0) < 0.9 * documents:
             stems[feature] = weight
     return words, stems
 
