@@ -7,6 +7,8 @@ known to be repeated, so a stretch shared by very many documents costs one row a
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,17 +16,22 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.blocks import mix
 
-PLACES = "key long, known boolean, text_key long, place int"
+#: Stands for a null id.
+NO_ID = -(1 << 63)
+PLACES = "key long, known boolean, ref long, place int"
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (null as empty) and a ``text_key`` that only repeated rows share."""
+    """``doc_id``, ``text`` (null as empty), ``ref`` (the id, with a number for null) and ``text_key``.
+
+    Only repeated rows share a ``text_key``; rows that share an id share a ``ref``.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn(
-        "text_key", F.xxhash64("doc_id", "text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
+        "*", F.coalesce("doc_id", F.lit(NO_ID)).alias("ref"), F.xxhash64("doc_id", "text").alias("text_key"))
 
 
-def first_in_block(hashes: np.ndarray, text_keys: np.ndarray, places: np.ndarray,
+def first_in_block(hashes: np.ndarray, refs: np.ndarray, places: np.ndarray,
                    rank: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows of :data:`PLACES` for the anchors of a block.
 
@@ -38,23 +45,40 @@ def first_in_block(hashes: np.ndarray, text_keys: np.ndarray, places: np.ndarray
     known = again.copy()
     if rank is None:
         known[order[:-1]] |= ordered[1:] == ordered[:-1]
-    keys = np.where(again, mix(text_keys.view(np.uint64) + places.astype(np.uint64)), hashes)
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(known), pa.array(text_keys.view(np.int64)),
-                            pa.array(places.astype(np.int32))], ["key", "known", "text_key", "place"])
+    keys = np.where(again, mix(mix(refs.view(np.uint64)) + places.astype(np.uint64)), hashes)
+    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(known), pa.array(refs),
+                            pa.array(places.astype(np.int32))], ["key", "known", "ref", "place"])
 
 
 def repeated(places: DataFrame) -> DataFrame:
-    """(text_key, places) of all anchors that occur twice or more."""
+    """(ref, places) of all anchors that occur twice or more."""
     everywhere = F.count(F.lit(1)).over(Window.partitionBy("key"))
     found = places.withColumn("n", everywhere).where("known OR n > 1")
-    return found.groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    return found.groupBy("ref").agg(F.collect_set("place").alias("places"))
 
 
 def flags_at(rows: pa.RecordBatch, column: str, first: np.ndarray) -> np.ndarray:
-    """True at each listed place of each text, as one array over the block; null lists count as empty."""
+    """True at each listed place of each text, as one array over the block.
+
+    Null lists count as empty; places past the end of a text, from another one with its id, are passed over.
+    """
     lists = rows.column(column).to_pylist()
     flags = np.zeros(int(first[-1]), bool)
-    for start, places in zip(first, lists):
+    for start, end, places in zip(first, first[1:], lists):
         if places:
-            flags[start + np.array(places, np.int64)] = True
+            places = start + np.array(places, np.int64)
+            flags[places[places < end]] = True
     return flags
+
+
+def keep_texts(texts: DataFrame, path: str) -> DataFrame:
+    """Writes texts for the steps to come, in small files, and reads them back.
+
+    The driver's garbage is collected then: only that frees the disk that the shuffles
+    of finished steps hold, and the next steps need it.
+    """
+    texts.write.option("compression", "zstd").parquet(path)
+    spark = texts.sparkSession
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)

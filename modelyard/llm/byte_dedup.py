@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.anchors import PLACES, first_in_block, flags_at, repeated, with_text_key
+from modelyard.llm.anchors import PLACES, first_in_block, flags_at, keep_texts, repeated, with_text_key
 from modelyard.llm.blocks import BYTE_VALUES, covered, per_text, ranges, span_hashes, text_blocks
 from modelyard.llm.suffixes import repeated_starts
-from modelyard.session import job_store, materialize, read_table
+from modelyard.session import job_store, read_table
 
 #: Bytes of a string that counts as repeated, and of an anchor.
 LENGTH, ANCHOR = 400, 32
@@ -102,8 +102,7 @@ def judge(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFra
         for rows, data, offsets in text_blocks(batches):
             _, _, place, anchor, text = window_anchors(data, offsets, length, width)
             new = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else place
-            keys = rows.column("text_key").to_numpy()
-            yield first_in_block(anchor[new], keys[text[new]], place[new] - offsets[text[new]])
+            yield first_in_block(anchor[new], rows.column("ref").to_numpy()[text[new]], place[new] - offsets[text[new]])
 
     found = repeated(keyed.mapInArrow(find_anchors, PLACES))
 
@@ -118,7 +117,7 @@ def judge(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFra
                  pa.array(places, pa.list_(pa.int32()))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "text_key", "places"])
 
-    settled = materialize(keyed.join(found, "text_key", "left").select("doc_id", "text", "text_key", "places")
+    settled = keep_texts(keyed.join(found, "ref", "left").select("doc_id", "text", "text_key", "places")
                           .mapInArrow(settle, JUDGED), f"{store}/settled")
     open_texts = settled.where("text IS NOT NULL").select("doc_id", "text_key", "text", "places")
 
@@ -155,9 +154,9 @@ def judge(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFra
             yield pa.record_batch([pa.array(content.view(np.int64)), pa.array(rows.column("text_key").to_numpy()[text]),
                                    pa.array((first - offsets[text]).astype(np.int32))], ["content", "text_key", "place"])
 
-    gone = (open_texts.dropDuplicates(["text_key"]).mapInArrow(locate, "content long, text_key long, place int")
+    gone = (open_texts.mapInArrow(locate, "content long, text_key long, place int")
             .join(spans, "content").select("text_key", F.explode("spans").alias("s"), "place")
-            .groupBy("text_key").agg(F.collect_list(F.struct((F.col("place") + F.col("s.first")).alias("first"), "s.count"))
+            .groupBy("text_key").agg(F.collect_set(F.struct((F.col("place") + F.col("s.first")).alias("first"), "s.count"))
                                      .alias("gone")))
 
     def remove(batches):

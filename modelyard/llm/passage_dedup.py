@@ -15,23 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.anchors import PLACES, first_in_block, flags_at, repeated, with_text_key
+from modelyard.llm.anchors import PLACES, first_in_block, flags_at, keep_texts, repeated, with_text_key
 from modelyard.llm.blocks import covered, per_text, span_hashes, text_blocks, window_starts, word_hashes, word_spans
-from modelyard.session import job_store, materialize, read_table
+from modelyard.session import job_store, read_table
 
 #: Difference covers by period: every remainder is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
 #: Words of a passage, and the period of the cover; an anchor has ``WINDOW - PERIOD + 1`` words.
 WINDOW, PERIOD = 20, 13
 
-JUDGED = "doc_id long, text_key long, n_words long, n_removed long, kept_sha256 string, text string, places array<int>"
+JUDGED = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string, places array<int>, ref long, tie long"
 
 
-def _result(rows, n_words, n_removed, digests, texts, places) -> pa.RecordBatch:
-    return pa.record_batch([rows.column("doc_id"), rows.column("text_key"), pa.array(n_words, pa.int64()),
+def _judged(rows, n_words, n_removed, digests, texts, places) -> pa.RecordBatch:
+    return pa.record_batch([rows.column("doc_id"), pa.array(n_words, pa.int64()),
                             pa.array(n_removed, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string()),
-                            pa.array(places, pa.list_(pa.int32()))],
-                           ["doc_id", "text_key", "n_words", "n_removed", "kept_sha256", "text", "places"])
+                            pa.array(places, pa.list_(pa.int32())), rows.column("ref"), rows.column("tie")],
+                           ["doc_id", "n_words", "n_removed", "kept_sha256", "text", "places", "ref", "tie"])
 
 
 def _kept(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, gone: np.ndarray) -> list[bytes]:
@@ -66,8 +66,7 @@ def judge(docs: DataFrame, window: int = WINDOW, period: int = PERIOD) -> DataFr
             place = at - first[text[at]]
             chosen = np.isin(place % period, cover) & (np.diff(first)[text[at]] >= window)
             at, place = at[chosen], place[chosen]
-            keys = rows.column("text_key").to_numpy(zero_copy_only=False)
-            yield first_in_block(span_hashes(hashes, at, at + width), keys[text[at]], place)
+            yield first_in_block(span_hashes(hashes, at, at + width), rows.column("ref").to_numpy()[text[at]], place)
 
     found = repeated(keyed.mapInArrow(find_anchors, PLACES))
 
@@ -76,12 +75,15 @@ def judge(docs: DataFrame, window: int = WINDOW, period: int = PERIOD) -> DataFr
             starts, ends, first = word_spans(data, offsets)
             texts, places = rows.column("text").to_pylist(), rows.column("places").to_pylist()
             kept = _kept(data, starts, ends, first, np.zeros(len(starts), bool))
-            yield _result(rows, np.diff(first), np.zeros(rows.num_rows, int),
+            yield _judged(rows, np.diff(first), np.zeros(rows.num_rows, int),
                           [None if p else hashlib.sha256(k).hexdigest() for p, k in zip(places, kept)],
                           [t if p else None for p, t in zip(places, texts)], places)
 
-    settled = materialize(keyed.join(found, "text_key", "left").select("doc_id", "text_key", "text", "places")
-                          .mapInArrow(settle, JUDGED), f"{store}/settled")
+    # Texts that share an id are told apart by a tie number; most ids have one text, and 0 is small to send.
+    alone = keyed.groupBy("ref").agg((F.min("text_key") == F.max("text_key")).alias("alone"))
+    tie = F.when(F.col("alone"), 0).otherwise(F.col("text_key")).alias("tie")
+    settled = keep_texts(keyed.join(found.join(alone, "ref"), "ref", "left").select("doc_id", "text", "places", "ref", tie)
+                         .mapInArrow(settle, JUDGED), f"{store}/settled")
     open_texts = settled.where("text IS NOT NULL")
 
     def extend(batches):
@@ -92,20 +94,23 @@ def judge(docs: DataFrame, window: int = WINDOW, period: int = PERIOD) -> DataFr
             anchors = np.concatenate([[0], np.cumsum(flags_at(rows, "places", first))])
             at = window_starts(first, window)
             at = at[anchors[at + period] > anchors[at]]
-            ids = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-            keys = rows.column("text_key").to_numpy()
-            # The order of the corpus: by id, for equal ids by content, then by place.
+            refs, ties = rows.column("ref").to_numpy(), rows.column("tie").to_numpy()
+            # The order of the corpus: by id, for equal ids by tie number; repeated rows are one document.
+            order = np.lexsort((ties, refs))
+            new = np.append(True, (np.diff(refs[order]) != 0) | (np.diff(ties[order]) != 0))
             rank = np.empty(rows.num_rows, np.int64)
-            rank[np.lexsort((keys, ids))] = np.arange(rows.num_rows)
-            batch = first_in_block(span_hashes(hashes, at, at + window), keys[text[at]], at - first[text[at]],
-                                   rank[text[at]] << 32 | (at - first[text[at]]))
-            yield pa.record_batch([*batch.columns, pa.array(ids[text[at]])], [*batch.schema.names, "id"])
-
-    own = F.struct("id", "text_key", "place")
-    windows = open_texts.dropDuplicates(["text_key"]).select("doc_id", "text_key", "text", "places").mapInArrow(
-        extend, PLACES + ", id long")
+            rank[order] = np.cumsum(new)
+            single = np.zeros(rows.num_rows, bool)
+            single[order[new]] = True
+            at = at[single[text[at]]]
+            place = at - first[text[at]]
+            batch = first_in_block(span_hashes(hashes, at, at + window), refs[text[at]], place, rank[text[at]] << 32 | place)
+            yield pa.record_batch([*batch.columns, pa.array(ties[text[at]])], [*batch.schema.names, "tie"])
+
+    own = F.struct("ref", "tie", "place")
+    windows = open_texts.select("text", "places", "ref", "tie").mapInArrow(extend, PLACES + ", tie long")
     later = (windows.withColumn("first", F.min(own).over(Window.partitionBy("key"))).where(F.col("known") | (own > F.col("first")))
-             .groupBy("text_key").agg(F.collect_set("place").alias("windows")))
+             .groupBy("ref", "tie").agg(F.collect_set("place").alias("windows")))
 
     def remove(batches):
         for rows, data, offsets in text_blocks(batches):
@@ -113,11 +118,11 @@ def judge(docs: DataFrame, window: int = WINDOW, period: int = PERIOD) -> DataFr
             at = np.flatnonzero(flags_at(rows, "windows", first))
             gone = covered(at, at + window, len(starts))
             kept, removed = _kept(data, starts, ends, first, gone), per_text(gone, first)
-            yield _result(rows, np.diff(first), removed, [hashlib.sha256(k).hexdigest() for k in kept],
+            yield _judged(rows, np.diff(first), removed, [hashlib.sha256(k).hexdigest() for k in kept],
                           [k.decode() if n else None for k, n in zip(kept, removed)], [None] * rows.num_rows)
 
-    removed = open_texts.select("doc_id", "text_key", "text").join(later, "text_key", "left").select(
-        "doc_id", "text_key", "text", "windows").mapInArrow(remove, JUDGED)
+    removed = open_texts.drop("places").join(later, ["ref", "tie"], "left").select(
+        "doc_id", "text", "windows", "ref", "tie").mapInArrow(remove, JUDGED)
     columns = ["doc_id", "n_words", "n_removed", "kept_sha256", F.col("text").alias("kept_text")]
     return settled.where("text IS NULL").select(*columns).unionByName(removed.select(*columns))
 

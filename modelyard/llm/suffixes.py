@@ -10,12 +10,12 @@ from modelyard.llm.blocks import BYTE_VALUES, span_hashes
 def _smaller(text: np.ndarray) -> np.ndarray:
     """True for suffixes smaller than the one a byte later; the last suffix is larger than the empty one."""
     n = len(text)
-    change = np.flatnonzero(text[:-1] != text[1:])
-    at = np.searchsorted(change, np.arange(n))
-    inside = at < len(change)
     smaller = np.zeros(n, bool)
-    where = change[at[inside]]
-    smaller[inside] = text[where] < text[where + 1]
+    smaller[:-1] = text[:-1] < text[1:]
+    same = np.flatnonzero(text[:-1] == text[1:])
+    if len(same):  # a run of one letter is as the end of the run
+        last = np.flatnonzero(np.append(np.diff(same) != 1, True))
+        smaller[same] = smaller[np.repeat(same[last] + 1, np.diff(np.append(-1, last)))]
     return smaller
 
 
@@ -72,19 +72,24 @@ def _order_names(names: np.ndarray) -> np.ndarray:
     neighbouring names to names of twice the length, until all suffixes differ.
     """
     n, reach = len(names), 1
-    order = np.argsort(names, kind="stable")
-    ranks = names.astype(np.int64)
-    while True:
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - reach)] = ranks[reach:] + 1
-        keys = ranks << 32 | after
-        order = np.argsort(keys)
-        new = np.cumsum(np.append(0, np.diff(keys[order]) != 0))
-        ranks = np.empty(n, np.int64)
-        ranks[order] = new
-        if new[-1] == n - 1:
-            return order
+    counts = np.bincount(names)
+    ranks = (np.cumsum(counts) - counts)[names]  # how many suffixes are smaller for certain
+    open_ = np.flatnonzero(counts[names] > 1)
+    while len(open_):
+        after = np.where(open_ + reach < n, ranks[np.minimum(open_ + reach, n - 1)] + 1, 0)
+        keys = ranks[open_] << 32 | after
+        by = np.argsort(keys)
+        open_, keys = open_[by], keys[by]
+        places = np.arange(len(keys))
+        new = np.append(True, keys[1:] != keys[:-1])
+        group = np.append(True, keys[1:] >> 32 != keys[:-1] >> 32)
+        ranks[open_] = (keys >> 32) + np.maximum.accumulate(np.where(new, places, 0)) \
+            - np.maximum.accumulate(np.where(group, places, 0))
+        open_ = open_[~(new & np.append(new[1:], True))]  # those that still equal another
         reach *= 2
+    order = np.empty(n, np.int64)
+    order[ranks] = np.arange(n)
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
