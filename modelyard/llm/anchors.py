@@ -8,6 +8,7 @@ known to be repeated, so a stretch shared by very many documents costs one row a
 from __future__ import annotations
 
 import gc
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +73,16 @@ def flags_at(rows: pa.RecordBatch, column: str, first: np.ndarray) -> np.ndarray
 
 
 def keep_texts(texts: DataFrame, path: str) -> DataFrame:
-    """Writes texts for the steps to come, in small files, and reads them back.
+    """Writes texts for the steps to come, compressed well, and reads them back.
 
     The driver's garbage is collected then: only that frees the disk that the shuffles
-    of finished steps hold, and the next steps need it.
+    of finished steps hold, and the next steps need it.  Right after a step its plan is
+    still in use by listeners, hence the second time.
     """
     texts.write.option("compression", "zstd").parquet(path)
     spark = texts.sparkSession
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
     return spark.read.parquet(path)

@@ -1,8 +1,8 @@
 """Joining documents whose sets of word n-grams are nearly equal, with signature trees.
 
 Two sets that may link differ in few members.  Cut into more parts than they may differ
-in, they share a whole part, so a hash of each part brings them together.  Sets joined
-by shared parts form candidate groups.  Within a group a signature tree holds, at each
+in, they share a whole part, so a hash of each part brings them together.  Sets that
+share a part form a candidate group, named by its smallest set.  Within a group a signature tree holds, at each
 node, the combined bitmaps and the range of sizes of the sets below it.  Pairs of nodes
 are followed from the top, and dropped where even the largest overlap that bitmaps and
 sizes allow is too small.  What is left is compared exactly.
@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.anchors import with_text_key
+from modelyard.llm.anchors import keep_texts, with_text_key
 from modelyard.llm.blocks import lower_ascii, mix, span_hashes, text_blocks, window_starts, word_hashes, word_spans
 from modelyard.llm.components import components
-from modelyard.session import job_store, materialize, read_table
+from modelyard.session import job_store, read_table
 
 #: Words of an n-gram, and the least similarity in hundredths.
 WORDS, PERCENT = 3, 90
 #: Sets that are compared in one go; larger candidate groups are compared as pairs of such parts.
 GROUP_SETS = 4000
 LEAF, BITS = 16, 1024
+#: From so many members on, a part is hardly shared by chance.
+FULL_PART = 3
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +55,10 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets of the given similarity share one, unless they are equal.
 
     Sets of up to twice a power of two members are cut into the same number of parts; a
-    set near the next power also gives the keys of that class.  A set with too few filled
-    parts gives its smallest members instead, of which linked sets share one as well.
+    set near the next power also gives the keys of that class.  Parts of few members are
+    shared by chance, so they give keys only in sets where the larger ones are not enough;
+    where all filled parts are not enough either, the smallest members do, of which linked
+    sets share one as well.
     """
     n = len(grams)
     most = n * (100 - percent) // percent  # members in which a linked set may differ
@@ -63,10 +67,12 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     level = n.bit_length()
     for size in (level, level + 1) if n * 100 >= percent << level else (level,):
-        parts = int((1 << size) * (100 - percent) / percent * 1.15) + 2
+        parts = int((1 << size) * (100 - percent) / percent * 1.15) + 1
         part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        keys.append(mix(np.add.reduceat(mix(grams), first) + part[first] * np.uint64(64) + np.uint64(size)))
+        own = mix(np.add.reduceat(mix(grams), first) + part[first] * np.uint64(64) + np.uint64(size))
+        full = np.diff(np.append(first, n)) >= FULL_PART
+        keys.append(own if full.sum() <= most else own[full])
         if len(first) <= most:
             keys.append(mix(grams[: n - -(-n * percent // 100) + 1] + np.uint64(size)))
     return np.concatenate(keys)
@@ -190,20 +196,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                                           pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
                 ["doc_id", "text_key", "n_shingles", "node", "keys"])
 
-    described = materialize(keyed.mapInArrow(
+    described = keep_texts(keyed.mapInArrow(
         describe, "doc_id long, text_key long, n_shingles long, node long, keys array<long>"), f"{store}/sets")
     keys = described.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b <> top").drop("top")
-    meetings = keys.join(shared, "key").select(F.col("node").alias("a"), "b")
-    candidates = components(meetings, f"{store}/candidates")
-
-    counts = candidates.groupBy("root").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("m"))
-    one = described.join(candidates, "node").groupBy("node", "root").agg(F.min("text_key").alias("text_key"))
-    part = F.pmod(F.xxhash64("node"), F.col("m")).cast("int")
-    members = one.join(counts, "root").withColumn("part", part)
-    texts = keyed.select("text_key", "text").join(members, "text_key").dropDuplicates(["node"])
-    groups = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("m") - 1))).select(
-        "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "text")
+    meetings = keys.join(shared, "key").select("node", F.col("b").alias("root")).distinct()
+    meetings = keep_texts(meetings, f"{store}/meetings")
+
+    counts = meetings.groupBy("root").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("m"))
+    part, other = F.pmod(F.xxhash64("node"), F.col("m")).cast("int"), F.col("other")
+    places = (meetings.join(counts, "root").withColumn("part", part)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
+              .groupBy("node").agg(F.collect_list(F.struct("root", F.least("part", other).alias("i"),
+                                                           F.greatest("part", other).alias("j"))).alias("places")))
+    one = described.groupBy("node").agg(F.min("text_key").alias("text_key")).join(places, "node")
+    groups = keyed.select("text_key", "text").join(one, "text_key").select("node", "text", F.explode("places").alias("p")).select(
+        "p.root", "p.i", "p.j", "node", "text")
 
     def compare(batches):
         for nodes, sets in _groups(batches, words):
@@ -212,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                                    pa.array([nodes[j] for _, j in pairs], pa.int64())], ["a", "b"])
 
     links = groups.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(compare, "a long, b long")
-    joined = components(links, f"{store}/links")
+    joined = components(keep_texts(links, f"{store}/found"), f"{store}/links")
     rows = described.drop("keys").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
