@@ -66,12 +66,10 @@ def ks_pvalue_value(d: float | None, ne: float | None) -> float | None:
     lam2 = ne * d * d
     if lam2 == 0:
         return 1.0
-    total = 0.0
-    for k in range(1, 201):
-        term = (-1) ** (k - 1) * math.exp(-2.0 * k * k * lam2)
-        total += term
-        if abs(term) < 1e-18:
-            break
+    if lam2 < 1:  # the usual series converges slowly here; this one gives the same function
+        below = sum(math.exp(-((2 * k - 1) * math.pi) ** 2 / (8.0 * lam2)) for k in range(1, 6))
+        return min(1.0, max(0.0, 1.0 - math.sqrt(2.0 * math.pi / lam2) * below))
+    total = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * lam2) for k in range(1, 8))
     return min(1.0, max(0.0, 2.0 * total))
 
 

@@ -11,6 +11,8 @@ bucketed helper, so no window holds a whole column.
 * ``wasserstein``: area between the distribution functions over the reference
   population deviation (floored at 0.001).
 * ``jensen_shannon``: square root of the Jensen-Shannon divergence of the shares, natural log.
+
+A key with no values on one side has not drifted.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ def value_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _cdfs(long: DataFrame, keys: Sequence[str], bounded: bool) -> DataFrame:
     c = value_counts(long, keys)
     c = add_running_sums(c, ["n_ref", "n_cur"], "value", by=keys, bounded_groups=bounded)
-    return (c.withColumn("F_ref", F.col("n_ref_cum") / F.col("tot_ref"))
-            .withColumn("F_cur", F.col("n_cur_cum") / F.col("tot_cur")))
+    return (c.withColumn("F_ref", F.try_divide("n_ref_cum", "tot_ref"))
+            .withColumn("F_cur", F.try_divide("n_cur_cum", "tot_cur")))
 
 
 def ks(long: DataFrame, keys: Sequence[str], bounded: bool = True) -> DataFrame:
@@ -49,9 +51,9 @@ def ks(long: DataFrame, keys: Sequence[str], bounded: bool = True) -> DataFrame:
     c = _cdfs(long, keys, bounded)
     t = c.groupBy(*keys).agg(F.max(F.abs(F.col("F_ref") - F.col("F_cur"))).alias("statistic"),
                              F.first("tot_ref").alias("n"), F.first("tot_cur").alias("m"))
-    ne = F.col("n") * F.col("m") / (F.col("n") + F.col("m"))
+    ne = F.try_divide(F.col("n") * F.col("m"), F.col("n") + F.col("m"))
     t = t.withColumn("p_value", ks_pvalue(F.col("statistic"), ne))
-    return t.withColumn("drifted", F.col("p_value") < P_THRESHOLD).drop("n", "m")
+    return t.withColumn("drifted", F.coalesce(F.col("p_value") < P_THRESHOLD, F.lit(False))).drop("n", "m")
 
 
 def wasserstein(long: DataFrame, keys: Sequence[str], bounded: bool = True) -> DataFrame:
@@ -65,44 +67,48 @@ def wasserstein(long: DataFrame, keys: Sequence[str], bounded: bool = True) -> D
     sd = long.filter(F.col("side") == REF).groupBy(*keys).agg(F.stddev_pop("value").alias("_sd"))
     t = t.join(sd, keys, "left")
     stat = F.col("_area") / F.greatest(F.coalesce(F.col("_sd"), F.lit(0.0)), F.lit(0.001))
-    return t.select(*keys, stat.alias("statistic")).withColumn("drifted", F.col("statistic") >= DISTANCE_THRESHOLD)
+    drifted = F.coalesce(F.col("statistic") >= DISTANCE_THRESHOLD, F.lit(False))
+    return t.select(*keys, stat.alias("statistic")).withColumn("drifted", drifted)
 
 
 def chisquare(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     c = value_counts(long, keys)
+    expected = F.try_divide(F.col("n_ref") * F.col("tot_cur"), F.col("tot_ref"))
     k = c.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_kinds"),
         F.min(F.struct("value", "n_ref", "n_cur")).alias("_first"),
         F.first("tot_ref").alias("tot_ref"), F.first("tot_cur").alias("tot_cur"),
-        F.sum(F.when(F.col("n_ref") > 0, (F.col("n_cur") - F.col("n_ref") / F.col("tot_ref") * F.col("tot_cur")) ** 2
-                     / (F.col("n_ref") / F.col("tot_ref") * F.col("tot_cur")))).alias("_chi"),
+        F.sum(F.when(F.col("n_ref") > 0, F.try_divide((F.col("n_cur") - expected) ** 2, expected))).alias("_chi"),
         F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("_unseen"))
-    p1 = F.col("_first.n_ref") / F.col("tot_ref")
-    p2 = F.col("_first.n_cur") / F.col("tot_cur")
+    p1 = F.try_divide(F.col("_first.n_ref"), F.col("tot_ref"))
+    p2 = F.try_divide(F.col("_first.n_cur"), F.col("tot_cur"))
     pooled = (F.col("_first.n_ref") + F.col("_first.n_cur")) / (F.col("tot_ref") + F.col("tot_cur"))
-    se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("tot_ref") + 1 / F.col("tot_cur")))
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("tot_ref")) + F.try_divide(F.lit(1), F.col("tot_cur"))))
     z = F.when(se > 0, (p1 - p2) / se).otherwise(F.lit(0.0))
     small = F.col("_kinds") <= 2
     stat = F.when(small, z).otherwise(F.col("_chi"))
     t = k.withColumn("statistic", stat)
-    p = (F.when(small, normal_two_sided(F.col("statistic")))
-         .when(F.col("_unseen") > 0, F.lit(0.0))
+    filled = (F.col("tot_ref") > 0) & (F.col("tot_cur") > 0)
+    p = (F.when(~filled, F.lit(None))
+         .when(F.col("_unseen") > 0, F.lit(0.0))  # a category that the reference lacks
+         .when(small, normal_two_sided(F.col("statistic")))
          .otherwise(chi2_sf(F.col("statistic"), (F.col("_kinds") - 1).cast("double"))))
     t = t.withColumn("p_value", p)
-    return t.select(*keys, "statistic", "p_value", (F.col("p_value") < P_THRESHOLD).alias("drifted"))
+    return t.select(*keys, "statistic", "p_value", F.coalesce(F.col("p_value") < P_THRESHOLD, F.lit(False)).alias("drifted"))
 
 
 def jensen_shannon(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     c = value_counts(long, keys)
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    p = F.try_divide("n_ref", "tot_ref")
+    q = F.try_divide("n_cur", "tot_cur")
     m = (p + q) / 2
 
     def term(x):
-        return F.when(x > 0, x * F.log(x / m)).otherwise(F.lit(0.0))
+        return F.when(m.isNotNull(), F.when(x > 0, x * F.log(x / m)).otherwise(F.lit(0.0)))
 
     t = c.groupBy(*keys).agg(F.sum(term(p) + term(q)).alias("_kl2"))
     stat = F.sqrt(F.greatest(F.col("_kl2") / 2, F.lit(0.0)))
-    return t.select(*keys, stat.alias("statistic")).withColumn("drifted", F.col("statistic") >= DISTANCE_THRESHOLD)
+    drifted = F.coalesce(F.col("statistic") >= DISTANCE_THRESHOLD, F.lit(False))
+    return t.select(*keys, stat.alias("statistic")).withColumn("drifted", drifted)

@@ -28,8 +28,9 @@ def _fields(line: Column) -> Column:
 
 def audit(files: DataFrame) -> DataFrame:
     """One verdict per file: too_small, html, unparseable or ok, and whether it passed."""
-    head = F.lower(F.decode(F.substring(F.col("content"), 1, SNIFF_BYTES), "UTF-8"))
-    text = F.decode(F.col("content"), "UTF-8")
+    # All signs looked for are ASCII, so any bytes can be read as Latin-1, whatever their encoding.
+    head = F.lower(F.decode(F.substring(F.col("content"), 1, SNIFF_BYTES), "ISO-8859-1"))
+    text = F.decode(F.col("content"), "ISO-8859-1")
     lines = F.transform(F.slice(F.split(text, "\n", CHECKED_ROWS + 2), 1, CHECKED_ROWS + 1),
                         lambda l: F.regexp_replace(l, "\r$", ""))
     t = files.select("path", "length", head.alias("_head"), lines.alias("_lines"))
