@@ -3,6 +3,7 @@ rows built here (ties, nulls and repeated keys included)."""
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import drift
 from modelyard.operators.ingest import insert_if_absent
 from modelyard.operators.ordering import add_position, add_running_sums
-from modelyard.operators.split import random_split, stratified_split
+from modelyard.operators.split import random_split, stratified_split, train_val_test_split
 
 
 def _long(spark, ref, cur, key="a"):
@@ -112,3 +113,14 @@ def test_splits_are_exact_sized_and_reproducible(spark):
     s = stratified_split(df, ["id"], "label", test=0.2, seed=1)
     per = s.groupBy("label", [c for c in s.columns if c not in ("id", "label")][0]).count().collect()
     assert sum(r["count"] for r in per) == 1000
+
+
+def test_three_way_split_keeps_each_class_within_one_row(spark):
+    sizes = {0: 37, 1: 11, 2: 3, 3: 1}
+    rows = [(c * 100 + i, c) for c, n in sizes.items() for i in range(n)]
+    tagged = train_val_test_split(spark.createDataFrame(rows, "id LONG, label INT"), ["id"], "label").collect()
+    assert sorted((r["id"], r["label"]) for r in tagged) == rows
+    found = Counter((r["label"], r["split"]) for r in tagged)
+    for label, n in sizes.items():
+        for split, share in (("train", 0.7), ("val", 0.15), ("test", 0.15)):
+            assert abs(found[label, split] - share * n) <= 1
