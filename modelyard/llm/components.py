@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from modelyard.session import materialize
 
+#: Edges that one task of a round takes.
+EDGES_PER_TASK = 200_000
+
 
 def components(edges: DataFrame, store: str) -> DataFrame:
     """(node, root) for all nodes of ``edges`` (a, b): the smallest node that each one reaches.
 
     Every round links the larger neighbours of each node, then the smaller ones, to the
     smallest neighbour, until only stars are left.  A round's edges are written below
-    ``store``, so that a lost executor costs a task and not the rounds before.
+    ``store``, so that a lost executor costs a task and not the rounds before.  They are dealt
+    by their first node to as many tasks as their number asks for, and grouped and joined there.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before, turn = materialize(links, f"{store}/0"), None, 0
@@ -23,9 +27,12 @@ def components(edges: DataFrame, store: str) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before, turn = state, turn + 1
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = -(-state["n"] // EDGES_PER_TASK)
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).repartition(tasks, "a")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.repartition(tasks, "a").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = materialize(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct(), f"{store}/{turn}")
+        stars = smaller.unionByName(least.withColumnRenamed("m", "b"))
+        links = materialize(stars.repartition(tasks, "a").distinct(), f"{store}/{turn}")
