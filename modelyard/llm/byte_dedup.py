@@ -5,6 +5,10 @@ windows choose equal anchors.  Stretches of text around anchors that occur twice
 are dealt to shards by anchor: whatever a window equals lies in its own shard.  A shard
 sorts all its suffixes by induced sorting, and their permuted common prefixes tell which
 windows begin elsewhere too.  Equal stretches are sent once, with their number.
+
+An anchor near the edge of a widespread passage has as many different stretches as there
+are texts with the passage.  Such stretches are taken apart into windows, which are dealt
+out by a hash of all their bytes: equal windows still meet, and no task gets them all.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from modelyard.session import job_store, read_table
 
 #: Bytes of a string that counts as repeated, and of an anchor.
 LENGTH, ANCHOR = 400, 32
-#: Bytes that a shard sorts at a time; stretches of one anchor always stay together.
+#: Bytes that a shard sorts at a time; it may pass this by the stretches of one anchor.
 SHARD_BYTES = 4 << 20
+#: Bytes of different stretches from which an anchor is taken apart, and how many of them at a time.
+ANCHOR_BYTES, STRETCHES = 256 << 10, 2000
 #: No UTF-8 text holds this byte.
 SEPARATOR = 0xFF
 
 PLACE_BITS = np.uint64(28)
+SPANS = "content long, spans array<struct<first:int,count:int>>"
 JUDGED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string, text_key long, places array<int>"
 
 
@@ -67,6 +74,17 @@ def _stretches(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, leng
     return first, count, anchor, text, content ^ (anchor >> np.uint64(1))
 
 
+def _runs(flags: np.ndarray) -> list[dict]:
+    """The runs of true flags."""
+    steps = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
+    return [{"first": int(a), "count": int(b - a)} for a, b in zip(steps[::2], steps[1::2])]
+
+
+def _span_rows(contents: list[int], spans: list[list[dict]]) -> pa.RecordBatch:
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("count", pa.int32())]))
+    return pa.record_batch([pa.array(contents, pa.int64()), pa.array(spans, kind)], ["content", "spans"])
+
+
 def _repeated_in_shard(stretches: list[tuple], length: int) -> pa.RecordBatch:
     """Spans of repeated windows for each of some stretches (content, copies, bytes)."""
     pieces = [np.frombuffer(s[2], np.uint8) for s in stretches]
@@ -78,11 +96,34 @@ def _repeated_in_shard(stretches: list[tuple], length: int) -> pa.RecordBatch:
     found = repeated_starts(text, length)
     spans = []
     for (_, copies, _), start, end in zip(stretches, starts, ends):
-        own = found[start: end - length + 1] | (copies > 1)
-        steps = np.flatnonzero(np.diff(np.concatenate([[0], own.astype(np.int8), [0]])))
-        spans.append([{"first": int(a), "count": int(b - a)} for a, b in zip(steps[::2], steps[1::2])])
-    kind = pa.list_(pa.struct([("first", pa.int32()), ("count", pa.int32())]))
-    return pa.record_batch([pa.array([s[0] for s in stretches], pa.int64()), pa.array(spans, kind)], ["content", "spans"])
+        spans.append(_runs(found[start: end - length + 1] | (copies > 1)))
+    return _span_rows([s[0] for s in stretches], spans)
+
+
+def _repeated_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated windows for stretches (content, copies, bytes) of any number, in rows of :data:`SPANS`."""
+
+    def take_apart(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, STRETCHES):
+                rows = batch.slice(at, STRETCHES)
+                pieces = rows.column("bytes").to_pylist()
+                ends = np.cumsum([len(p) for p in pieces])
+                begins = np.append(0, ends[:-1])
+                counts = ends - begins - length + 1
+                starts = ranges(begins, counts)
+                hashes = span_hashes(BYTE_VALUES[np.frombuffer(b"".join(pieces), np.uint8)], starts, starts + length)
+                yield first_in_block(hashes, np.repeat(rows.column("content").to_numpy(), counts),
+                                     starts - np.repeat(begins, counts))
+
+    def join_up(batches):
+        for batch in batches:
+            lists = batch.column("places").to_pylist()
+            yield _span_rows(batch.column("ref").to_pylist(), [_runs(np.bincount(places) > 0) for places in lists])
+
+    whole = F.struct(F.lit(0).alias("first"), (F.octet_length("bytes") - length + 1).alias("count"))
+    copied = stretches.where("copies > 1").select("content", F.array(whole).alias("spans"))
+    return repeated(stretches.select("content", "bytes").mapInArrow(take_apart, PLACES)).mapInArrow(join_up, SPANS).unionByName(copied)
 
 
 def judge(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFrame:
@@ -143,10 +184,14 @@ def judge(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFra
         if waiting:
             yield _repeated_in_shard(waiting, length)
 
-    stretches = (open_texts.mapInArrow(cut_out, "content long, anchor long, copies long, bytes binary")
-                 .groupBy("content", "anchor").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes")))
-    spans = (stretches.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(sort_shards, "content long, spans array<struct<first:int,count:int>>").where(F.size("spans") > 0))
+    stretches = keep_texts(open_texts.mapInArrow(cut_out, "content long, anchor long, copies long, bytes binary")
+                           .groupBy("content", "anchor").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes")),
+                           f"{store}/stretches")
+    widespread = F.broadcast(stretches.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size"))
+                             .where(F.col("size") > ANCHOR_BYTES).select("anchor"))
+    spans = (stretches.join(widespread, "anchor", "left_anti").select("content", "anchor", "copies", "bytes")
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_shards, SPANS).where(F.size("spans") > 0)
+             .unionByName(_repeated_windows(stretches.join(widespread, "anchor", "left_semi"), length)))
 
     def locate(batches):
         for rows, data, offsets in text_blocks(batches):

@@ -48,6 +48,24 @@ def test_repeated_byte_strings(spark):
         assert sorted((repr(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == bytes_expected(data, length)
 
 
+def test_a_widespread_passage_is_not_sorted_in_one_shard(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    data = [(i, "".join(rng.choices("stuvwxyz ", k=80)) + passage + "".join(rng.choices("stuvwxyz ", k=80))) for i in range(300)]
+    data += [(i + 300, text[20:]) for i, text in data[:5]] + data[:2]
+    sort = byte_dedup._repeated_in_shard
+
+    def bounded(stretches, length):
+        assert sum(len(s[2]) for s in stretches) < 7000
+        return sort(stretches, length)
+
+    monkeypatch.setattr(byte_dedup, "_repeated_in_shard", bounded)
+    monkeypatch.setattr(byte_dedup, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(byte_dedup, "ANCHOR_BYTES", 2000, raising=False)
+    got = byte_dedup.judge(frame(spark, data), 60, 12).collect()
+    assert sorted((repr(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == bytes_expected(data, 60)
+
+
 def passages_expected(docs, window):
     unique = sorted(set(docs), key=lambda d: (-1 if d[0] is None else d[0]))
     seen, out = set(), {}
