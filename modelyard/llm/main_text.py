@@ -35,6 +35,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Boilerplate elements that may also wrap a whole page, and names that tell of readers' comments, which do not.
+WRAPPER_TAGS = frozenset(["form", "fieldset"])
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
 consent cookie cookies copyright disqus disclaimer footer form header login masthead menu modal nav navbar navigation newsletter
 notice pagination popup promo promoted related search share sharing sidebar signup skip social sponsor sponsored subscribe tags
@@ -54,44 +57,66 @@ class Block:
 
     __slots__ = ("linked", "parent", "pieces", "setting")
 
-    def __init__(self, parent: int, setting: int):
-        self.parent, self.setting, self.pieces, self.linked = parent, setting, [], 0
+    def __init__(self, parent: int):
+        self.parent, self.setting, self.pieces, self.linked = parent, 0, [], 0
 
 
-def _setting(tag: str, attributes: str, outer: int) -> int:
-    """1 inside an article, -1 inside boilerplate, 0 unknown; the innermost element that tells decides."""
-    if tag in BOILERPLATE_TAGS:
-        return -1
-    if tag in ARTICLE_TAGS and outer >= 0:
+def _setting(tag: str, attributes: str, outer: int, most: bool, alone: bool) -> int:
+    """1 inside an article, 0 unknown, -1 inside a form or what a name calls boilerplate, -2 inside other boilerplate.
+
+    The innermost element that tells decides.  Forms and layout names such as "has-sidebar"
+    tell nothing of an element with ``most`` of the page's text.  Inside them, the page's
+    main element, or an article that stands ``alone`` on the page, is an article again.
+    """
+    if tag in BOILERPLATE_TAGS and not (most and tag in WRAPPER_TAGS):
+        return -1 if tag in WRAPPER_TAGS else -2
+    if tag in ARTICLE_TAGS and (outer >= 0 or outer == -1 and (alone or tag == "main")):
         return 1
     if attributes:
         if HIDDEN.search(attributes):
-            return -1
+            return -2
         words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if words & BOILERPLATE_NAMES and tag not in ("html", "body"):
+        if words & (COMMENT_NAMES if most else BOILERPLATE_NAMES) and tag not in ("html", "body"):
             return -1
         if words & ARTICLE_NAMES and outer >= 0:
             return 1
     return outer
 
 
+def _settle(found: list[Block], elements: list[tuple[int, str, str]]) -> list[Block]:
+    """Gives blocks the setting of their element; ``elements`` are (parent, tag, attributes), parents first."""
+    sizes = [0] * len(elements)
+    for block in found:
+        sizes[block.parent] += sum(len(p.strip()) for p in block.pieces)
+    for number in range(len(elements) - 1, 0, -1):
+        sizes[elements[number][0]] += sizes[number]
+    alone = sum(tag == "article" for _, tag, _ in elements) == 1
+    settings = [0]
+    for (parent, tag, attributes), size in zip(elements[1:], sizes[1:]):
+        settings.append(_setting(tag, attributes, settings[parent], 2 * size > sizes[0], alone))
+    for block in found:
+        block.setting = settings[block.parent]
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page, in page order."""
     out: list[Block] = []
-    open_tags: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, setting
-    number, links, at = 0, 0, 0
+    open_tags: list[tuple[str, int]] = [("", 0)]  # name, number
+    elements = [(0, "", "")]
+    links, at = 0, 0
     current: Block | None = None
     while True:
         m = MARKUP.search(page, at)
         piece = page[at: m.start() if m else len(page)]
         if piece and (current or not piece.isspace()):
             if current is None:
-                current = Block(open_tags[-1][1], open_tags[-1][2])
+                current = Block(open_tags[-1][1])
                 out.append(current)
             current.pieces.append(piece)
             current.linked += len(piece) if links else 0
         if m is None:
-            return out
+            return _settle(out, elements)
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
@@ -116,8 +141,8 @@ def blocks(page: str) -> list[Block]:
         if names[-1] == "p" or names[-1] in ENDS.get(tag, ()):
             open_tags.pop()
         if tag not in VOID and not m[3].endswith("/"):
-            number += 1
-            open_tags.append((tag, number, _setting(tag, m[3], open_tags[-1][2])))
+            elements.append((open_tags[-1][1], tag, m[3]))
+            open_tags.append((tag, len(elements) - 1))
 
 
 def evidence(block: Block, text: str) -> int:

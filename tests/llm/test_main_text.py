@@ -14,6 +14,17 @@ def test_only_the_article_is_left():
     assert m.main_text(None) == m.main_text("") == m.main_text("<nav>x</nav>") == ""
 
 
+def test_a_wrapped_page_keeps_its_article():
+    """Made-up pages inside a form or a layout element, with menus longer than the article or without an article element."""
+    text, menu = "A sentence of the article that goes on for a while. " * 5, "<nav>" + "<a href='/'>Somewhere else</a> " * 40 + "</nav>"
+    for start, end in (("<form action='/'>", "</form>"), ("<div class='page has-sidebar'>", "</div>"), ("<div id='with-header'><form>", "</form></div>")):
+        for page in (f"<nav>Home</nav><p>{text}</p><p>{text}</p>", f"{menu}<article><p>{text}</p><p>{text}</p></article>"):
+            for whole in (f"<body>{start}{page}{end}</body>", f"<body>{menu if 'article>' in page else ''}{start}{page}{end}</body>"):
+                assert m.main_text(whole) == f"{text.strip()}\n{text.strip()}"
+    comments = f"<div id='comments'><article><p>{text * 3}</p></article><article><p>{text}</p></article></div>"
+    assert m.main_text(f"<article><p>{text}</p></article>{comments}") == text.strip()
+
+
 def test_the_cut_is_the_cheapest_labelling():
     costs, edges = [50, -20, 40, -90, 10], {(0, 1): 30, (1, 2): 15, (2, 3): 25, (3, 4): 30, (0, 2): 5}
 
