@@ -172,13 +172,14 @@ def _groups(batches, n: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Each document's set size and group: (doc_id, text_key, n_shingles, component_id).
+    """Each document's set size and group: (doc_id, text_key, n_shingles, component_id, component_key).
 
     Two documents link when their sets of word n-grams share ``percent`` hundredths of all
     their members, and a group is all that links connect.  ``component_id`` is the smallest
     id of the group.  Documents without words have empty sets and link with nothing, not
     even with each other.  Repeated rows link like any equal texts; a null id never names a
-    group unless all its ids are null.
+    group unless all its ids are null.  ``component_key`` is the smallest ``text_key`` that
+    the group has with that id, since different texts may carry one id.
     """
     store = job_store(docs.sparkSession, "jaccard_join")
     keyed = with_text_key(docs)
@@ -222,24 +223,29 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = groups.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(compare, "a long, b long")
     joined = components(keep_texts(links, f"{store}/found"), f"{store}/links")
     rows = described.drop("keys").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min_by("text_key", named).alias("component_key"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(least, "root").select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
+    return rows.join(least, "root").select(
+        "doc_id", "text_key", "n_shingles", own.alias("component_id"), "component_key")
 
 
 def keep_one_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with its own columns.
 
-    Documents without words all stay.  Of repeated rows one is kept; rows without an id
-    all stay, since nothing tells them apart.
+    Different texts that carry one id are documents of their own.  Documents without words
+    all stay.  Of repeated rows one is kept; rows without an id all stay, since nothing
+    tells them apart.
     """
     groups = near_duplicates(docs, words, percent)
-    gone = groups.where("component_id < doc_id").select(F.col("doc_id").alias("__gone")).distinct()
-    kept = docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+    gone = groups.where("n_shingles > 0 AND doc_id IS NOT NULL AND text_key <> component_key").select(
+        F.col("doc_id").alias("__gone"), F.col("text_key").alias("__gone_key")).distinct()
+    keyed = docs.withColumn("__key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    kept = keyed.join(gone, (keyed["doc_id"] == gone["__gone"]) & (keyed["__key"] == gone["__gone_key"]), "left_anti")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)) & F.col("doc_id").isNotNull()
-    return kept.where(~has_words).unionByName(kept.where(has_words).dropDuplicates(["doc_id"]))
+    return kept.where(~has_words).unionByName(kept.where(has_words).dropDuplicates(["doc_id", "__key"])).drop("__key")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates (three-word n-grams, 90 %) that each document belongs to."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key", "component_key")

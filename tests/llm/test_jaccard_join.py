@@ -74,3 +74,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = j.keep_one_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
     assert j.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_stay(spark):
+    data = [(1, "a b c d e f g"), (2, "a b c d e f g"), (2, "quite another text of seven words"), (3, "one more text that is like no other"),
+            (3, "the last text has an id twice"), (3, "the last text has an id twice")]
+    kept = j.keep_one_each(frame(spark, data)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({*data} - {data[1]})
