@@ -119,19 +119,21 @@ def letter_classes() -> np.ndarray:
     return _letter_classes()
 
 
-def split_words(data: np.ndarray, cuts: np.ndarray, special: np.ndarray | None = None) -> np.ndarray:
+def split_words(data: np.ndarray, cuts: np.ndarray, special: np.ndarray | None = None,
+                classes: np.ndarray | None = None) -> np.ndarray:
     """Where words begin in UTF-8 bytes, as the split pattern of byte-level BPE places them.
 
     A word is a run of letters, of numbers or of other signs, with the one blank before
     it; ``'s``, ``'t``, ``'re``, ``'ve``, ``'m``, ``'ll`` and ``'d`` are words of their
     own; of longer white space, all but the last character is one word.  No word crosses
     one of the byte positions ``cuts``.  Bytes with ``special`` set are one word per cut.
+    ``classes`` gives the kinds of characters, by default those of :func:`letter_classes`.
     """
     if not len(data):
         return np.zeros(0, np.int64)
     places = np.flatnonzero((data & 0xC0) != 0x80)
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    classes = letter_classes()[chars]
+    classes = (letter_classes() if classes is None else classes)[chars]
     if special is not None:
         classes[special[places]] = 4
     n = len(chars)
