@@ -233,21 +233,21 @@ def _curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, flo
     return float(at[0]), float(at[1])
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1 added; null and empty texts get the score of a text without insults.
+def score(docs: DataFrame, model: Model, output: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 added; null and empty texts get the score of a text without insults.
 
-    Other columns and repeated rows stay; a column already named ``score`` is replaced.
+    Texts are scored whole, however long.  Other columns and repeated rows stay; a column
+    already named ``output`` is replaced.
     """
-    rest = docs.drop("score")
+    rest = docs.drop(output)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for batch in batches:
-            scores = [shared.value.score(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+        for rows, data, offsets in text_blocks(batches):
+            scores = [shared.value.score(data[a:b].tobytes().decode()) for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], [*rows.schema.names, output])
 
-    return rest.mapInArrow(run, rest.withColumn("score", F.lit(0.0)).schema)
+    return rest.mapInArrow(run, rest.withColumn(output, F.lit(0.0)).schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -263,8 +263,10 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with their own columns."""
-    scored = score(docs.withColumn("__row", F.struct(*docs.columns)), model)
-    return scored.where(F.col("score") < threshold).select("__row.*")
+    output = "toxicity"
+    while output in docs.columns:
+        output += "_"
+    return score(docs, model, output).where(F.col(output) < threshold).drop(output)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

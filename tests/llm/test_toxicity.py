@@ -33,3 +33,5 @@ def test_insults_are_learned_and_found_in_new_texts(spark):
     kept = t.remove_toxic(docs, model)
     assert kept.columns == docs.columns and kept.count() == 322
     assert t.score(docs, t.fit(docs.limit(0))).count() == 402
+    own = docs.selectExpr("*", "doc_id AS score", "doc_id AS toxicity")
+    assert all(r.score == r.toxicity == r.doc_id for r in t.remove_toxic(own, model).collect())
