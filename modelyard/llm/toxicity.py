@@ -27,6 +27,8 @@ from modelyard.session import job_store, materialize, read_table
 MAX_LABELLED = 20_000
 #: A word or stem is an insult from so many toxic documents and this log-odds on.
 LEAST_DOCUMENTS, LEAST_WEIGHT = 8, 3.0
+#: Features that a task counts before it hands the counts on; bounds its memory only.
+MAX_COUNTED = 50_000
 #: Lengths of stems; a longer word also counts as a whole.
 STEMS = range(4, 9)
 THRESHOLD = 0.3
@@ -177,12 +179,21 @@ def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
 
     def count(batches):
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+
+        def counts():
+            names = list(seen[0] | seen[1])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array([seen[1][n] for n in names], pa.int64()),
+                 pa.array([seen[0][n] for n in names], pa.int64())], ["feature", "bad", "good"])
+
         for batch in batches:
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[int(label == 1)].update(_features(text))
-        names = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([seen[1][n] for n in names], pa.int64()),
-                                          pa.array([seen[0][n] for n in names], pa.int64())], ["feature", "bad", "good"])
+            for text, label in zip(batch.column("text"), batch.column("toxic")):
+                seen[int(label.as_py() == 1)].update(_features(text.as_py()))
+                if len(seen[0]) + len(seen[1]) > MAX_COUNTED:  # Spark adds up what a task gives out in parts
+                    yield counts()
+                    seen[0].clear()
+                    seen[1].clear()
+        yield counts()
 
     weight = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
     found = (rows.select("text", "toxic").mapInArrow(count, "feature string, bad long, good long")
