@@ -1,20 +1,29 @@
-"""Audit of files in a landing folder before they are read.
+"""Files in a landing folder: an audit before they are read, and their records as a table.
 
 The input has the shape of Spark's ``binaryFile`` source (path, modificationTime
 or modification_time, length, content), so the same audit runs on a folder
-listing or on a table of landed files.  Only the first bytes of each file are
-inspected; verdicts are plain column expressions.
+listing or on a table of landed files.  The audit inspects only the first bytes of each
+file; verdicts are plain column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.sources.io import table_exists
+
 MIN_BYTES = 1024
 SNIFF_BYTES = 2048
 CHECKED_ROWS = 5
 HTML_MARKERS = ["<html", "<!doctype html"]
+#: Records that leave a task together.
+RECORDS_AT_ONCE = 10_000
 
 
 def _quotes(line: Column) -> Column:
@@ -45,9 +54,95 @@ def audit(files: DataFrame) -> DataFrame:
     return t.select("path", "length", verdict.alias("verdict"), (verdict == "ok").alias("passed"))
 
 
-def read_passed(spark: SparkSession, verdicts: DataFrame, schema=None) -> DataFrame:
-    """Read the files that passed the audit as CSV with a header (a bounded list of paths)."""
-    paths = [r["path"] for r in verdicts.filter("passed").select("path").collect()]
-    reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader
-    return reader.csv(paths)
+#: One field: in quotes, where commas, line breaks and doubled quotes belong to it, or up to the next comma or line end.
+FIELD = re.compile(r'"((?:[^"]|"")*+)"([^,\n]*)|([^,\n]*)')
+
+
+def split_records(text: str) -> Iterator[tuple[list[str], bool]]:
+    """The records of comma-separated text, and whether each is whole (False: a quote is never closed).
+
+    Lines end in LF or CRLF; empty lines are skipped.
+    """
+    at, fields = 0, []
+    while at < len(text):
+        found = FIELD.match(text, at)
+        quoted, behind, plain = found.groups()
+        if quoted is None and plain.startswith('"'):
+            yield [*fields, text[at + 1:]], False
+            return
+        rest = plain if quoted is None else behind
+        end = found.end()
+        if text[end: end + 1] == "\n":
+            rest = rest.removesuffix("\r")
+        fields.append(rest if quoted is None else quoted.replace('""', '"') + rest)
+        if text[end: end + 1] == ",":
+            at = end + 1
+            if at < len(text):
+                continue
+            fields.append("")
+        if len(fields) > 1 or fields[0] or quoted is not None:
+            yield fields, True
+        at, fields = end + 1, []
+
+
+def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(path, record_no, reason, columns...): all records of whole files with a header, as text.
+
+    Columns are found by their trimmed names in the header, whatever their order; a missing
+    column or an empty field is null.  Records are numbered from 1 behind the header.  One with more
+    fields than the header, or with an open quote, has a ``reason`` and no values; a file that is not
+    UTF-8 gives a single row without a number.  A null content counts as an empty file.
+    """
+    names = ["path", "record_no", "reason", *columns]
+    schema = "path STRING, record_no BIGINT, reason STRING, " + ", ".join(f"`{c}` STRING" for c in columns)
+    nothing = [None] * len(columns)
+
+    def rows(path: str, content: bytes | None):
+        try:
+            text = (content or b"").decode("utf-8-sig")
+        except UnicodeDecodeError:
+            yield path, None, "not valid UTF-8", *nothing
+            return
+        records = split_records(text)
+        header, whole = next(records, ([], True))
+        if not whole:
+            yield path, None, "the header has a quote that is never closed", *nothing
+            return
+        places: dict[str, int] = {}
+        for i, name in enumerate(header):
+            places.setdefault(name.strip(), i)
+        chosen = [places.get(c, len(header)) for c in columns]
+        for number, (fields, whole) in enumerate(records, 1):
+            if not whole or len(fields) > len(header):
+                yield path, number, "more fields than the header" if whole else "a quote is never closed", *nothing
+            else:
+                yield path, number, None, *((fields[i] or None) if i < len(fields) else None for i in chosen)
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                found = rows(path.as_py(), content.as_py())
+                while part := list(islice(found, RECORDS_AT_ONCE)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, pa.int64() if name == "record_no" else pa.string())
+                         for name, values in zip(names, zip(*part))], names)
+
+    return files.select("path", "content").mapInArrow(run, schema)
+
+
+def load_files(files: DataFrame, columns: Sequence[str], store: str) -> DataFrame:
+    """Adds the records of every usable file to the raw table in ``store``; the table afterwards.
+
+    What cannot be read goes to the ``quarantine`` table with path, number and reason.  A file that
+    is in a table already is not read into it again, so a load can be repeated at any time.
+    """
+    spark = files.sparkSession
+    usable = files.join(audit(files).filter("passed").select("path"), "path", "left_semi").repartition("path")
+    read = read_records(usable, columns)
+    for table, rows in (("quarantine", read.filter("reason IS NOT NULL").select("path", "record_no", "reason")),
+                        ("raw", read.filter("reason IS NULL").drop("reason"))):
+        known = spark.read.parquet(f"{store}/{table}") if table_exists(spark, f"{store}/{table}") else None
+        if known is not None:
+            rows = rows.join(known.select("path").distinct(), "path", "left_anti")
+        rows.write.mode("append").parquet(f"{store}/{table}")
+    return spark.read.parquet(f"{store}/raw")
