@@ -121,3 +121,41 @@ def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     "status", skipped_zero("candidate_mae").alias("candidate_mae"),
                     skipped_zero("champion_mae").alias("champion_mae"),
                     F.lit(total).cast("long").alias("total_runs"), "status_runs"))
+
+
+def settle_outcomes(landed: DataFrame, history: DataFrame, margin: float = 0.98) -> DataFrame:
+    """One outcome for each batch that landed or was decided on, and whether it follows the promotion rule.
+
+    The latest attempt of a batch is its outcome; an error stored as 0 or NaN means none.  The
+    rule looks at the last promotion of any batch before the outcome.  Windows run over
+    one row for each attempt, not over listings.
+    """
+    def known(c: str):
+        return F.when((F.col(c) != 0) & ~F.isnan(c), F.col(c)).alias(c)
+
+    attempts = history.select("batch_id", "execution_date", "status", known("candidate_mae"), known("champion_mae"))
+    before = Window.orderBy("execution_date", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    promoted = F.when(F.col("status") == "PROMOTED", F.struct("candidate_mae"))
+    outcomes = (attempts.withColumn("expected_champion_mae", F.last(promoted, ignorenulls=True).over(before)["candidate_mae"])
+                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("attempts"), F.max_by(
+                    F.struct("status", "candidate_mae", "champion_mae", "expected_champion_mae"), "execution_date").alias("o"))
+                .select("batch_id", "attempts", "o.*"))
+    candidate, expected = F.col("candidate_mae"), F.col("expected_champion_mae")
+    ruled = (F.when(F.isnull("status"), None).when(candidate.isNull(), "SKIPPED")
+             .when(expected.isNull() | (candidate < margin * expected), "PROMOTED").otherwise("REJECTED"))
+    fits = (F.col("status") == "SKIPPED") | F.col("champion_mae").eqNullSafe(expected)
+    batches = landed.select("batch_id").distinct().withColumn("landed", F.lit(True))
+    return (batches.join(outcomes, "batch_id", "full_outer").withColumn("ruled_status", ruled)
+            .select("batch_id", F.coalesce("landed", F.lit(False)).alias("landed"),
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+                    F.coalesce("status", F.lit("MISSING")).alias("status"), "candidate_mae", "champion_mae",
+                    "expected_champion_mae", "ruled_status",
+                    F.when(F.isnotnull("status"), (F.col("status") == F.col("ruled_status")) & fits).alias("sound")))
+
+
+def audit_retraining_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the retraining history to one outcome for each listing batch; the settled table replaces an older one."""
+    path = f"{job_store(spark, 'audit_retraining_outcomes')}/outcomes"
+    settled = settle_outcomes(read_table(spark, data_dir, "listing_raw"), read_table(spark, data_dir, "decision_history"))
+    write_table(settled, path, "replace")
+    return spark.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.ingest import stored
 from modelyard.plans.listing_gate import decisions, judge
 from modelyard.plans.listings import batch_hour
-from modelyard.streaming.sources import run_until_drained
+from modelyard.streaming.sources import marker_row, run_until_drained
 
 #: A batch lands within the hour of its run time; its last rows may come six hours after that.
 LATEST_ROWS = "7 hours"
@@ -56,10 +56,8 @@ def current(spark: SparkSession, store: str) -> DataFrame | None:
 
 def mark_time(like: DataFrame, at: datetime) -> DataFrame:
     """A row for the landing folder that closes batches older than ``at``, for hours in which nothing lands."""
-    known = {"batch_id": F.lit(f"{MARKER}__{at.astimezone(timezone.utc).isoformat()}"), "status": F.lit(MARKER),
-             "load_timestamp": F.lit(at)}
-    return like.sparkSession.range(1).select(
-        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    return marker_row(like.sparkSession, like.schema, batch_id=F.lit(f"{MARKER}__{at.astimezone(timezone.utc).isoformat()}"),
+                      status=F.lit(MARKER), load_timestamp=F.lit(at))
 
 
 def in_order(raw: DataFrame, slices: int) -> Iterator[DataFrame]:

@@ -1,24 +1,25 @@
 """Live monitoring of the prediction log over five-minute windows.
 
-Requests repeated by retried writes are dropped within the watermark, windows are
-tumbling and aligned to the hour, and the watermark (two hours by default)
-bounds the state while admitting rows that arrive late by up to that much.
-Each micro-batch emits the windows it changed (update mode); the table keeps one
-row per window and model version per epoch, and its latest row per key is the
-window's value.
+Windows are tumbling and aligned to the hour.  The watermark bounds the state: rows up to
+that much older than the newest one are counted, and requests repeated by retried writes
+are dropped.  A window is given out once, when the watermark has passed it.  Each
+micro-batch writes its closed windows as a partition of its own, which a replay replaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from modelyard.streaming.sources import run_until_drained
+from modelyard.streaming.sources import marker_row, run_until_drained
 
 READMISSION_MODEL = "diabetes-readmission-model"
 
 
-def windowed(log: DataFrame, watermark: str = "2 hours", window: str = "5 minutes") -> DataFrame:
+def windowed(log: DataFrame, watermark: str = "3 hours", window: str = "5 minutes") -> DataFrame:
     deduped = log.withWatermark("inference_timestamp", watermark).dropDuplicatesWithinWatermark(["request_id"])
     positive = ((F.col("model_name") == READMISSION_MODEL) & (F.col("status") == "success")
                 & (F.col("prediction") == 1))
@@ -29,16 +30,20 @@ def windowed(log: DataFrame, watermark: str = "2 hours", window: str = "5 minute
                     "positive_predictions"))
 
 
-def start(log: DataFrame, path: str, checkpoint: str, watermark: str = "2 hours"):
+def start(log: DataFrame, path: str, checkpoint: str, watermark: str = "3 hours"):
     def each(batch: DataFrame, epoch: int) -> None:
         batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").partitionBy("epoch").parquet(path)
 
     agg = windowed(log, watermark)
-    return run_until_drained(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    return run_until_drained(agg.writeStream.outputMode("append").foreachBatch(each), checkpoint)
+
+
+def closed(table: DataFrame) -> DataFrame:
+    """All windows that have closed."""
+    return table.drop("epoch")
 
 
-def current(table: DataFrame) -> DataFrame:
-    """The latest emitted value of every window and model."""
-    w = Window.partitionBy("window_start", "model_name").orderBy(F.col("epoch").desc())
-    return table.withColumn("_k", F.row_number().over(w)).filter("_k = 1").drop("_k", "epoch")
+def mark_end(spark: SparkSession, schema: StructType, last: datetime) -> DataFrame:
+    """A row a day after the last request; the windows before it close, and its own stays open."""
+    return marker_row(spark, schema, request_id=F.lit("marker"), inference_timestamp=F.lit(last + timedelta(days=1)))
