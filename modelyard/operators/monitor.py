@@ -78,3 +78,22 @@ def counter_increases(samples: DataFrame, series: Sequence[str], ts: str, value:
     inc = F.when(F.col("_prev").isNull(), None).when(F.col(value) >= F.col("_prev"), F.col(value) - F.col("_prev")) \
         .otherwise(F.col(value))
     return t.withColumn("increase", inc).drop("_chunk", "_prev_chunk_last", "_prev")
+
+
+def start_of_run(events: DataFrame, ts: str, gap: str, name: str = "started_at") -> DataFrame:
+    """Adds the time at which each event's run began; a run goes on while events follow within ``gap``.
+
+    Events are ordered within hours only.  What an hour needs from those before it, the last event and the
+    last beginning, comes from a table with one row per hour.
+    """
+    inside = Window.partitionBy("_hour").orderBy(ts)
+    t = events.withColumn("_hour", F.date_trunc("hour", ts))
+    hours = t.groupBy("_hour").agg(F.max(ts).alias("_last"))
+    hours = hours.select("_hour", F.lag("_last").over(Window.orderBy("_hour")).alias("_last"))
+    before = F.coalesce(F.lag(ts).over(inside), "_last")
+    opens = before.isNull() | (F.col(ts) > before + F.expr(f"INTERVAL {gap}"))
+    t = t.join(hours, "_hour").withColumn("_opened", F.when(opens, F.col(ts))).drop("_last")
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = t.groupBy("_hour").agg(F.max("_opened").alias("_top")).select("_hour", F.max("_top").over(earlier).alias("_top"))
+    so_far = F.max("_opened").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return t.join(carried, "_hour").withColumn(name, F.coalesce(so_far, "_top")).drop("_hour", "_opened", "_top")

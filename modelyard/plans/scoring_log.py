@@ -253,3 +253,24 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
         values.append(value.alias(name))
         errors.append(F.when(error, F.lit(name)))
     return t.select("request_id", *values, F.array_compact(F.array(*errors)).alias("errors"))
+
+
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures at most five minutes apart as one incident, with all requests made while it lasted."""
+    log = unique_requests(inference_log(spark, data_dir)).select(
+        "inference_timestamp", "status", "model_name", "error_message", "response_time_ms")
+    failed = monitor.start_of_run(log.where("status = 'error'"), "inference_timestamp", "5 MINUTES")
+    incidents = failed.groupBy("started_at").agg(
+        F.max("inference_timestamp").alias("ended_at"), F.count("*").alias("errors"),
+        F.array_sort(F.collect_set("model_name")).alias("models"))
+    # equal counts: the smallest message
+    messages = failed.where("error_message IS NOT NULL").groupBy("started_at", "error_message").agg((-F.count("*")).alias("n"))
+    main = messages.groupBy("started_at").agg(F.min(F.struct("n", "error_message"))["error_message"].alias("main_error"))
+    hours = F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", "ended_at"), F.expr("INTERVAL 1 HOUR"))
+    spans = incidents.select("started_at", "ended_at", F.explode(hours).alias("hour"))
+    met = log.withColumn("hour", F.date_trunc("hour", "inference_timestamp")).join(spans, "hour").where(
+        "inference_timestamp BETWEEN started_at AND ended_at")
+    traffic = met.groupBy("started_at").agg(F.count("*").alias("requests"), F.avg("response_time_ms").alias("mean_ms"))
+    return incidents.join(traffic, "started_at").join(main, "started_at", "left").select(
+        "started_at", "ended_at", "errors", "requests", (F.col("errors") / F.col("requests")).alias("error_rate"),
+        "mean_ms", "models", "main_error")
