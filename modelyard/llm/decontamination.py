@@ -148,6 +148,11 @@ def benchmark_parts(benchmark: DataFrame, limit: int = PART_BYTES) -> Iterator[t
         yield items, texts
 
 
+#: Columns that a search adds.
+FOUND = {"word_count": "long", "hit_words": "long", "hit_spans": "array<struct<start:int,end:int>>",
+         "hit_items": "array<string>"}
+
+
 def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0,
                  part_bytes: int = PART_BYTES) -> DataFrame:
     """Where the phrases of benchmark items occur in documents.
@@ -160,8 +165,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     Null and empty texts have no words.  Repeated rows are each searched.  Items with
     null text are passed over; a null item id is written as an empty string.
     """
-    added = {"word_count": "long", "hit_words": "long", "hit_spans": "array<struct<start:int,end:int>>",
-             "hit_items": "array<string>"}
+    added = FOUND
     rest = docs.drop(*added)
     schema = rest.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -212,10 +216,14 @@ def list_or_empty(parts: Iterator[tuple[list[str], list[str]]]) -> Iterator[tupl
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, share: float = 0.0) -> DataFrame:
-    """Documents of which at most ``share`` of the words lie in benchmark phrases, with their own columns."""
-    found = find_phrases(docs, benchmark, window)
+    """Documents of which at most ``share`` of the words lie in benchmark phrases, with their own columns.
+
+    Columns named like those of a search keep their values.  Documents without words stay, and so do repeated rows.
+    """
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in FOUND}
+    found = find_phrases(docs.withColumnsRenamed(own), benchmark, window)
     clean = found.where((F.col("hit_words") == 0) | (F.col("hit_words") <= share * F.col("word_count")))
-    return clean.select(*docs.columns)
+    return clean.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

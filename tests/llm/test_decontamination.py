@@ -55,3 +55,13 @@ def test_empty_tables_and_other_columns(spark):
     assert (row.lang, row.hit_words, row.word_count, row.hit_items) == ("kept", 0, 2, [])
     assert d.find_phrases(docs.limit(0), none).count() == 0
     assert d.remove_contaminated(docs, none).columns == docs.columns
+
+
+def test_clean_documents_keep_columns_named_like_those_of_a_search(spark):
+    docs = spark.createDataFrame(
+        [(1, "a b c", 777, "x"), (2, "one two three", 5, "y"), (3, None, None, None), (1, "a b c", 777, "x")],
+        "doc_id long, text string, Word_Count int, hit_items string")
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    kept = d.remove_contaminated(docs, items)
+    assert kept.schema == docs.schema
+    assert sorted(map(repr, kept.collect())) == sorted(repr(r) for r in docs.collect() if r.doc_id != 2)
