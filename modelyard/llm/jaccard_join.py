@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.anchors import keep_texts, with_text_key
@@ -29,6 +29,8 @@ GROUP_SETS = 4000
 LEAF, BITS = 16, 1024
 #: From so many members on, a part is hardly shared by chance.
 FULL_PART = 3
+#: Keys that one task sorts when sets are brought together.
+KEYS_PER_TASK = 1_000_000
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +53,12 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     return grams, np.searchsorted(text, np.arange(len(counts) + 1))
 
 
+def set_names(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets of the given similarity share one, unless they are equal.
 
@@ -171,6 +179,18 @@ def _groups(batches, n: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         yield nodes, sets
 
 
+def sets_that_meet(keyed: DataFrame, tasks: int) -> DataFrame:
+    """(node, root) for every set that shares a key with another one; ``root`` is the smallest set with that key.
+
+    ``keyed`` has a set's ``node`` and its list of ``keys``.  Hardly any key is shared, so
+    keys are sent once and sorted where they arrive.
+    """
+    keys = keyed.select("node", F.explode("keys").alias("key")).repartition(tasks, "key")
+    same = Window.partitionBy("key")
+    return keys.select("node", F.min("node").over(same).alias("root"), F.max("node").over(same).alias("top")).where(
+        "root <> top").select("node", "root").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Each document's set size and group: (doc_id, text_key, n_shingles, component_id, component_key).
 
@@ -187,21 +207,27 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     def describe(batches):
         for rows, data, offsets in text_blocks(batches):
             grams, first = ngram_sets(data, offsets, words)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
-            sizes = np.diff(first)
-            nodes = mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-            keys = [part_keys(grams[a:b], percent).view(np.int64) for a, b in zip(first, first[1:])]
+            sizes, nodes = np.diff(first), set_names(grams, first)
+            yield pa.record_batch([rows.column("doc_id"), rows.column("text_key"), pa.array(sizes), pa.array(nodes)],
+                                  ["doc_id", "text_key", "n_shingles", "node"])
+
+    def cut(batches):
+        for _, data, offsets in text_blocks(batches):
+            grams, first = ngram_sets(data, offsets, words)
+            nodes = set_names(grams, first)
+            # Equal sets have equal keys: one of them in a block is enough.
+            nodes, own = np.unique(nodes, return_index=True)
+            keys = [part_keys(grams[first[i]: first[i + 1]], percent).view(np.int64) for i in own]
             yield pa.record_batch(
-                [rows.column("doc_id"), rows.column("text_key"), pa.array(sizes), pa.array(nodes),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
-                                          pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                ["doc_id", "text_key", "n_shingles", "node", "keys"])
+                [pa.array(nodes), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
+                                                           pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
+                ["node", "keys"])
 
     described = keep_texts(keyed.mapInArrow(
-        describe, "doc_id long, text_key long, n_shingles long, node long, keys array<long>"), f"{store}/sets")
-    keys = described.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b <> top").drop("top")
-    meetings = keys.join(shared, "key").select("node", F.col("b").alias("root")).distinct()
+        describe, "doc_id long, text_key long, n_shingles long, node long"), f"{store}/sets")
+    # Keys are about as many as members.  They take more room than the texts, so they are never stored.
+    members = described.agg(F.sum("n_shingles")).first()[0] or 0
+    meetings = sets_that_meet(keyed.mapInArrow(cut, "node long, keys array<long>"), members // KEYS_PER_TASK + 1)
     meetings = keep_texts(meetings, f"{store}/meetings")
 
     counts = meetings.groupBy("root").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("m"))
@@ -211,8 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
               .groupBy("node").agg(F.collect_list(F.struct("root", F.least("part", other).alias("i"),
                                                            F.greatest("part", other).alias("j"))).alias("places")))
     one = described.groupBy("node").agg(F.min("text_key").alias("text_key")).join(places, "node")
-    groups = keyed.select("text_key", "text").join(one, "text_key").select("node", "text", F.explode("places").alias("p")).select(
-        "p.root", "p.i", "p.j", "node", "text")
+    met = keep_texts(keyed.select("text_key", "text").join(one, "text_key").select("node", "text", "places"), f"{store}/met")
+    groups = met.select("node", "text", F.explode("places").alias("p")).select("p.root", "p.i", "p.j", "node", "text")
 
     def compare(batches):
         for nodes, sets in _groups(batches, words):
@@ -222,7 +248,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     links = groups.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(compare, "a long, b long")
     joined = components(keep_texts(links, f"{store}/found"), f"{store}/links")
-    rows = described.drop("keys").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = described.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min_by("text_key", named).alias("component_key"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

@@ -81,3 +81,10 @@ def test_different_texts_with_one_id_stay(spark):
             (3, "the last text has an id twice"), (3, "the last text has an id twice")]
     kept = j.keep_one_each(frame(spark, data)).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == sorted({*data} - {data[1]})
+
+
+def test_keys_are_sent_once(spark):
+    sets = spark.createDataFrame([(5, [1, 2]), (3, [2, 9]), (3, [2, 9]), (4, [7]), (8, [9, 1]), (6, [])], "node long, keys array<long>")
+    met = j.sets_that_meet(sets, 2)
+    assert sorted(map(tuple, met.collect())) == [(3, 3), (5, 3), (5, 5), (8, 3), (8, 5)]
+    assert met._jdf.queryExecution().sparkPlan().toString().count("Generate explode") == 1
