@@ -39,6 +39,17 @@ def test_a_slice_of_stored_records_does_not_stop_the_ingest(spark):
     assert got == [(1, 1), (2, 0), (3, 2), layers.NO_MORE_DATA]
 
 
+def test_waiting_batches_land_together_as_one_by_one(spark):
+    record = {c: "1" for c in layers.RECORD_COLUMNS}
+    rows = [(i, i, *[str(i % 4) if c == layers.RECORD_COLUMNS[0] else v for c, v in record.items()]) for i in range(7)]
+    source = spark.createDataFrame(rows, ["position", "line_no", *record])
+    path = f"{job_store(spark, 'test')}/raw"
+    got = [layers.ingest_next_batch(spark, source, path, size=2, batches=n) for n in (1, 9, 9)]
+    assert got == [(1, 2), (4, 2), layers.NO_MORE_DATA]
+    landed = spark.read.parquet(path).select("line_no", "batch_id").collect()
+    assert sorted(map(tuple, landed)) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+
+
 def test_files_in_other_encodings_get_a_verdict(spark):
     content = ("a,b\n" + "ñ,1\n" * 400).encode("latin-1")
     files = spark.createDataFrame([("f.csv", len(content), bytearray(content))], "path string, length long, content binary")
