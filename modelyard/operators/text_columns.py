@@ -72,6 +72,9 @@ def class_codes(rows: DataFrame, label: str, order: str) -> DataFrame:
 
 
 def with_codes(rows: DataFrame, label: str, codes: DataFrame, output: str = "code") -> DataFrame:
-    """``rows`` with the code of their label."""
+    """``rows`` with the code of their label.
+
+    The codes are sent to the rows: dealt out by label, all rows of a class would meet in one task.
+    """
     known = codes.select(F.col("value").alias("__value"), F.col("code").alias(output))
-    return rows.drop(output).join(known, stripped(label).eqNullSafe(F.col("__value"))).drop("__value")
+    return rows.drop(output).join(F.broadcast(known), stripped(label).eqNullSafe(F.col("__value"))).drop("__value")

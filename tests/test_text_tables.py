@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.operators import text_columns
 from modelyard.plans import readmission_layers, text_tables
@@ -95,3 +96,16 @@ def test_registered_label_and_number_jobs(spark):
     assert codes["readmitted", "<30"] == 1 and codes["readmitted", "NO"] == 0 and len([k for k in codes if k[0] == "species"]) >= 3
     numeric = {(r.table_name, r.column_name): r.numeric for r in text_tables.infer_numeric(spark, data_dir).collect()}
     assert len(numeric) == 13 + 8 and not numeric["cover", "soil_type"] and not numeric["penguins", "species"]
+
+
+def test_rows_of_one_class_are_not_brought_together(spark):
+    rows = spark.range(100).select("id", F.lit("NO").alias("label"))
+    codes = spark.createDataFrame([("NO", 1)], "value STRING, code INT")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = text_columns.with_codes(rows, "label", codes)
+        assert coded.filter("code = 1").count() == 100
+        assert "Exchange hashpartitioning" not in coded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
