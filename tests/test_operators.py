@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.operators import drift
+from modelyard.operators import drift, ingest, ordering
 from modelyard.operators.ingest import insert_if_absent
 from modelyard.operators.ordering import add_position, add_running_sums
 from modelyard.operators.split import random_split, stratified_split, train_val_test_split
@@ -124,3 +124,11 @@ def test_three_way_split_keeps_each_class_within_one_row(spark):
     for label, n in sizes.items():
         for split, share in (("train", 0.7), ("val", 0.15), ("test", 0.15)):
             assert abs(found[label, split] - share * n) <= 1
+
+
+def test_tasks_that_find_first_rows_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id", "id % 150 AS key", "CAST(id AS STRING) AS text")
+    first = ingest.first_per_key(rows, "key", "id")
+    assert first.rdd.getNumPartitions() == 20
+    assert sorted(r.id for r in first.collect()) == list(range(150))
