@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.operators import drift, ingest, ordering
+from modelyard.operators import drift, ingest, ordering, train
 from modelyard.operators.ingest import insert_if_absent
 from modelyard.operators.ordering import add_position, add_running_sums
 from modelyard.operators.split import random_split, stratified_split, train_val_test_split
@@ -132,3 +132,8 @@ def test_tasks_that_find_first_rows_stay_small(spark, monkeypatch):
     first = ingest.first_per_key(rows, "key", "id")
     assert first.rdd.getNumPartitions() == 20
     assert sorted(r.id for r in first.collect()) == list(range(150))
+
+
+def test_forests_leave_room_for_other_tasks():
+    # four tasks side by side hold their statistics twice in the 5.8 GB that a heap of 10 GB has for them
+    assert 4 * 2 * train.random_forest("label").getMaxMemoryInMB() <= 5800
