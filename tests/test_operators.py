@@ -137,3 +137,10 @@ def test_tasks_that_find_first_rows_stay_small(spark, monkeypatch):
 def test_forests_leave_room_for_other_tasks():
     # four tasks side by side hold their statistics twice in the 5.8 GB that a heap of 10 GB has for them
     assert 4 * 2 * train.random_forest("label").getMaxMemoryInMB() <= 5800
+
+
+def test_positions_of_wide_rows_are_found_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    placed = add_position(spark.range(200).selectExpr("199 - id AS id"), ["id"], wide=True)
+    assert placed.rdd.getNumPartitions() == 20
+    assert all(r.id == r.pos for r in placed.collect())
