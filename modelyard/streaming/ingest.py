@@ -19,16 +19,16 @@ from modelyard.streaming.sources import run_until_drained
 
 
 def land_and_clean(batch: DataFrame, epoch: int, raw_path: str, clean_path: str) -> int:
-    """Write the micro-batch's raw rows (replacing its epoch) and insert its new clean records."""
-    batch = batch.persist()
+    """Write the micro-batch's raw rows (replacing its epoch) and insert its new clean records.
+
+    The source is read again for the clean records: a large batch that is kept would be written to disk.
+    """
     raw = batch.select("line_no", F.lit(epoch).cast("long").alias("batch_id"), F.lit("loaded").alias("status"),
                        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("load_timestamp"),
                        ingest.pack_json(RECORD_COLUMNS).alias("payload"),
                        ingest.record_hash(RECORD_COLUMNS).alias("row_hash"))
     ingest.replace_partitions(raw, raw_path, ["batch_id"])
-    inserted = ingest.insert_if_absent(clean_records(batch), clean_path, "row_hash", "line_no")
-    batch.unpersist()
-    return inserted
+    return ingest.insert_if_absent(clean_records(batch), clean_path, "row_hash", "line_no", unique=True)
 
 
 def start(stream: DataFrame, raw_path: str, clean_path: str, checkpoint: str):
