@@ -66,6 +66,18 @@ def test_a_widespread_passage_is_not_sorted_in_one_shard(spark, monkeypatch):
     assert sorted((repr(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == bytes_expected(data, 60)
 
 
+def test_stretches_that_share_only_their_anchor_are_not_sorted(monkeypatch):
+    rng = random.Random(5)
+    made = [bytes(rng.choices(b"stuvwxyz ", k=44)) + b"once upon a time" + bytes(rng.choices(b"stuvwxyz ", k=44)) for _ in range(50)]
+    made.append(b"abcdefgh" * 3 + made[7][24:])
+    sorted_bytes, search = [], byte_dedup.repeated_starts
+    monkeypatch.setattr(byte_dedup, "repeated_starts", lambda text, length: sorted_bytes.append(len(text)) or search(text, length))
+    found = byte_dedup._repeated_in_shard([(i, 1, piece, 44) for i, piece in enumerate(made)], 60).to_pylist()
+    same = {"first": 24, "count": 104 - 24 - 60 + 1}
+    assert {r["content"]: r["spans"] for r in found if r["spans"]} == {7: [same], 50: [same]}
+    assert sum(sorted_bytes) <= 2 * 105
+
+
 def passages_expected(docs, window):
     unique = sorted(set(docs), key=lambda d: (-1 if d[0] is None else d[0]))
     seen, out = set(), {}
