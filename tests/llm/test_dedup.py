@@ -78,6 +78,20 @@ def test_stretches_that_share_only_their_anchor_are_not_sorted(monkeypatch):
     assert sum(sorted_bytes) <= 2 * 105
 
 
+def test_stretches_of_a_widespread_anchor_make_few_rows(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = bytes(rng.choices(b"abcdefgh ", k=120))
+    made = [(i, 1, bytes(rng.choices(b"stuvwxyz ", k=100)) + passage, 100) for i in range(400)]
+    compared, search = [], byte_dedup.repeated
+    monkeypatch.setattr(byte_dedup, "repeated", lambda rows, *kept: compared.append(rows.count()) or search(rows, *kept))
+    stretches = spark.createDataFrame(made, "content long, copies long, bytes binary, at int")
+    found = byte_dedup._repeated_windows(stretches, 120).collect()
+    times = Counter(piece[i: i + 120] for _, _, piece, _ in made for i in range(101))
+    expected = {n: [i for i in range(101) if times[piece[i: i + 120]] > 1] for n, _, piece, _ in made}
+    assert {r.content: [i for s in r.spans for i in range(s["first"], s["first"] + s["count"])] for r in found} == expected
+    assert sum(compared) < 400 * 101 / 2  # a stretch has 101 windows
+
+
 def passages_expected(docs, window):
     unique = sorted(set(docs), key=lambda d: (-1 if d[0] is None else d[0]))
     seen, out = set(), {}
