@@ -95,5 +95,5 @@ def start_of_run(events: DataFrame, ts: str, gap: str, name: str = "started_at")
     t = t.join(hours, "_hour").withColumn("_opened", F.when(opens, F.col(ts))).drop("_last")
     earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = t.groupBy("_hour").agg(F.max("_opened").alias("_top")).select("_hour", F.max("_top").over(earlier).alias("_top"))
-    so_far = F.max("_opened").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = F.max("_opened").over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow))  # with events at the same time
     return t.join(carried, "_hour").withColumn(name, F.coalesce(so_far, "_top")).drop("_hour", "_opened", "_top")
